@@ -24,6 +24,7 @@ from pitchside.operators.stages import (
 from pitchside.plans import matches as pm
 from pitchside.schema import FEATURE_IDENTITY, FEATURES, TRAINING_FEATURES
 from pitchside.sources.tables import distinct_by_id, read_match_history, read_match_upcoming
+from pitchside.plans.sqlgen import SQL_FEATURE_ROWS, SQL_NULL_FEATURES, SQL_SPLIT, sql_ratio_half_up
 from pitchside.workspace import store_path
 
 # Source columns that the feature build reads.
@@ -51,6 +52,9 @@ def split_training_matches(spark: SparkSession, folder: str, threshold: float =
     return spark.read.parquet(path).select("id", "split", "cutoff")
 
 
+SPLIT_TRAINING_MATCHES_SQL = SQL_SPLIT
+
+
 def feature_pipeline(threshold: float = 0.5, n_matches_min: int = 6) -> Pipeline:
     """Mood, result form, cup flag, league factors (fitted), then the feature columns."""
     return Pipeline(
@@ -99,6 +103,9 @@ def feature_rows(
     return apply_build(model, history, splits, upcoming)
 
 
+BUILD_FEATURE_TABLES_SQL = SQL_FEATURE_ROWS
+
+
 BUILD_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("id_data", T.StringType()),
@@ -193,6 +200,15 @@ def split_shares(spark: SparkSession, folder: str, threshold: float = 0.80) -> D
     return counts.select("split", "matches", ratio_half_up(F.col("matches"), total, 4).alias("share"))
 
 
+SPLIT_SHARES_SQL = f"""
+WITH c AS (
+  SELECT split, COUNT(*) AS matches FROM ({SQL_SPLIT}) WHERE split IS NOT NULL GROUP BY split
+  UNION ALL SELECT 'test', COUNT(DISTINCT id) FROM match_upcoming
+)
+SELECT split, matches, {sql_ratio_half_up('matches', '(SELECT SUM(matches) FROM c)')} AS share FROM c
+"""
+
+
 def complete_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per split: built rows, rows with all nine features, rows dropped and the percent dropped."""
     rows = feature_rows(spark, folder)
@@ -205,6 +221,13 @@ def complete_row_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("split", "before", "after", "dropped", pct.cast("double").alias("percent"))
 
 
+COMPLETE_ROW_REPORT_SQL = f"""
+SELECT split, COUNT(*) AS before, COUNT(*) FILTER (WHERE n = 0) AS after, COUNT(*) FILTER (WHERE n > 0) AS dropped,
+       CAST(((2 * 10000 * COUNT(*) FILTER (WHERE n > 0) + COUNT(*)) // (2 * COUNT(*))) AS DOUBLE) / 100.0 AS percent
+FROM (SELECT split, {SQL_NULL_FEATURES} AS n FROM ({SQL_FEATURE_ROWS})) GROUP BY split
+"""
+
+
 def incomplete_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Built rows that miss at least one of the nine features, with how many they miss."""
     rows = feature_rows(spark, folder)
@@ -212,6 +235,12 @@ def incomplete_matches(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("id", "split", n_null.cast("int").alias("n_null")).where(F.col("n_null") > 0)
 
 
+INCOMPLETE_MATCHES_SQL = f"""
+SELECT id, split, CAST(n AS INTEGER) AS n_null
+FROM (SELECT id, split, {SQL_NULL_FEATURES} AS n FROM ({SQL_FEATURE_ROWS})) WHERE n > 0
+"""
+
+
 def missing_value_report(spark: SparkSession, folder: str) -> DataFrame:
     """Null rate of each built feature per dataset, and rows missing any feature."""
     rows = feature_rows(spark, folder)
@@ -225,6 +254,29 @@ def missing_value_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MISSING_VALUE_REPORT_SQL = f"""
+WITH r AS ({SQL_FEATURE_ROWS}),
+l AS (
+  SELECT split, f.feature, f.miss, n_any FROM (
+    SELECT split, ({SQL_NULL_FEATURES}) > 0 AS n_any,
+           [struct_pack(feature := 'home_mood_diff', miss := home_mood_diff IS NULL),
+            struct_pack(feature := 'away_mood_diff', miss := away_mood_diff IS NULL),
+            struct_pack(feature := 'home_history_mood_mean', miss := home_history_mood_mean IS NULL),
+            struct_pack(feature := 'away_history_mood_mean', miss := away_history_mood_mean IS NULL),
+            struct_pack(feature := 'home_result_history_mean', miss := home_result_history_mean IS NULL),
+            struct_pack(feature := 'away_result_history_mean', miss := away_result_history_mean IS NULL),
+            struct_pack(feature := 'home_factor', miss := home_factor IS NULL),
+            struct_pack(feature := 'draw_factor', miss := draw_factor IS NULL),
+            struct_pack(feature := 'is_cup', miss := is_cup IS NULL)] AS fs
+    FROM r), UNNEST(fs) AS t(f)
+)
+SELECT split AS dataset, feature, COUNT(*) AS n_rows,
+       {sql_ratio_half_up('COUNT(*) FILTER (WHERE miss)', 'COUNT(*)')} AS null_rate,
+       COUNT(*) FILTER (WHERE n_any) AS rows_any_null
+FROM l GROUP BY split, feature
+"""
+
+
 def describe_features(spark: SparkSession, folder: str) -> DataFrame:
     """Min, quartiles, max and mean of each built feature on the training rows."""
     rows = feature_rows(spark, folder).where(F.col("split") == "train")
@@ -237,6 +289,16 @@ def feature_histogram(spark: SparkSession, folder: str, column: str = "home_mood
     return histogram(rows, column, bins)
 
 
+FEATURE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT home_mood_diff AS x FROM ({SQL_FEATURE_ROWS}) WHERE split = 'train' AND home_mood_diff IS NOT NULL),
+b AS (SELECT MIN(x) AS lo, MAX(x) AS hi FROM v),
+j AS (SELECT lo, (hi - lo) / 10.0 AS w,
+             CASE WHEN hi = lo THEN 1 ELSE LEAST(CAST(floor((x - lo) / ((hi - lo) / 10.0)) AS INTEGER) + 1, 10) END AS bin
+      FROM v CROSS JOIN b)
+SELECT bin, lo + (bin - 1) * w AS low, lo + (bin - 1) * w + w AS high, COUNT(*) AS count FROM j GROUP BY bin, lo, w
+"""
+
+
 def impute_features(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows with each null training feature replaced by its training median."""
     from pitchside.operators.missing import impute
@@ -246,3 +308,17 @@ def impute_features(spark: SparkSession, folder: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return impute(train, test, cols).select("id", *cols)
+
+
+IMPUTE_FEATURES_SQL = f"""
+WITH r AS ({SQL_FEATURE_ROWS}),
+m AS (SELECT quantile_disc(home_mood_diff, 0.5) AS a, quantile_disc(home_history_mood_mean, 0.5) AS b,
+             quantile_disc(away_history_mood_mean, 0.5) AS c, quantile_disc(home_result_history_mean, 0.5) AS d,
+             quantile_disc(away_result_history_mean, 0.5) AS e, quantile_disc(home_factor, 0.5) AS f,
+             quantile_disc(draw_factor, 0.5) AS g
+      FROM r WHERE split = 'train')
+SELECT id, COALESCE(home_mood_diff, a), COALESCE(home_history_mood_mean, b), COALESCE(away_history_mood_mean, c),
+       COALESCE(home_result_history_mean, d), COALESCE(away_result_history_mean, e), COALESCE(home_factor, f),
+       COALESCE(draw_factor, g)
+FROM r CROSS JOIN m WHERE split = 'test'
+"""

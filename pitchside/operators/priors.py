@@ -50,7 +50,8 @@ def with_prior(df: DataFrame, prior: str, train: DataFrame, league_col: str = "l
         return df.select("*", *uniform_prior())
     if prior == "global":
         shares = label_shares(train, (), label_col)
-        return df.crossJoin(F.broadcast(shares))
+        packed = shares.select(F.struct(*LABELS).alias("s")).scalar()
+        return df.select("*", *[packed.getField(lab).alias(lab) for lab in LABELS])
     if prior == "league":
         shares = label_shares(train.where(F.col(league_col).isNotNull()), [league_col], label_col)
         renamed = shares.select(league_col, *[F.col(lab).alias(f"_p_{lab}") for lab in LABELS])

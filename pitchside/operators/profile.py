@@ -99,7 +99,11 @@ def grouped_histogram(df: DataFrame, group_cols: Sequence[str], col: str, bins:
     """
     values = df.select(*group_cols, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     bounds = values.groupBy(*group_cols).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    joined = values.join(bounds, list(group_cols), "inner") if group_cols else values.crossJoin(bounds)
+    if group_cols:
+        joined = values.join(bounds, list(group_cols), "inner")
+    else:
+        packed = bounds.select(F.struct("_lo", "_hi").alias("b")).scalar()
+        joined = values.withColumns({"_lo": packed.getField("_lo"), "_hi": packed.getField("_hi")})
     counted = joined.groupBy(*group_cols, "_lo", "_hi", _binned(joined, "_x", "_lo", "_hi", bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )

@@ -51,11 +51,11 @@ def chronological_split(
     """Adds ``split`` ('train' before the cutoff, 'valid' from it, null without a date)
     and ``cutoff`` to one-row-per-match input.
 
-    The cutoff is a one-row aggregate, so joining it costs a broadcast of one row.
+    The cutoff is an aggregate over weekly counts, evaluated once as a scalar subquery.
     """
-    cutoff = weekly_cutoff(matches, threshold, date_col)
+    cutoff = weekly_cutoff(matches, threshold, date_col).scalar()
     date = F.col(date_col)
-    return matches.crossJoin(F.broadcast(cutoff)).withColumn(
+    return matches.withColumn("cutoff", cutoff).withColumn(
         "split",
         F.when(date < F.col("cutoff"), F.lit("train")).when(date >= F.col("cutoff"), F.lit("valid")),
     )

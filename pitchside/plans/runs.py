@@ -87,7 +87,7 @@ def experiment_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         "best_score_cv", "best_score_cv_train",
         F.transform("feature_importances", lambda f: f["feature"]).alias("features"),
     ).withColumn("n_features", F.size("features"))
-    ranked = global_row_number(runs, [F.col("best_score_cv").asc(), F.col("id_modeling").asc()])
+    ranked = global_row_number(runs, [F.col("best_score_cv").asc(), F.col("id_modeling").asc()], key="best_score_cv")
     return ranked.select("rank", "id_modeling", "id_data", "clf_name", "balanced", "best_score_cv", "best_score_cv_train", "features", "n_features")
 
 

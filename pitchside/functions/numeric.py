@@ -24,8 +24,10 @@ def ratio_half_up(num: Column | str, den: Column | str, digits: int) -> Column:
     Counts are divided as decimals so that ties such as 57/800 = 0.07125 round up
     the way decimal arithmetic says, independent of binary floating point.
     """
-    n = _c(num).cast("decimal(38,0)")
-    d = F.nullif(_c(den), F.lit(0)).cast("decimal(38,0)")
+    # decimal(18,0) / decimal(18,0) keeps 19 digits of scale, so the quotient is
+    # rounded once, here, and not first to 6 digits by the division itself.
+    n = _c(num).cast("decimal(18,0)")
+    d = F.nullif(_c(den), F.lit(0)).cast("decimal(18,0)")
     return F.round(F.try_divide(n, d), digits).cast("double")
 
 

@@ -23,38 +23,46 @@ from pitchside.operators.ranking import global_row_number, sum_before
 Z_975 = 1.959964
 
 
+def _ok(*values) -> bool:
+    return all(v is not None and not pd.isna(v) for v in values)
+
+
+# Pandas UDFs run on every row of their input, whatever branch of a ``when`` they
+# sit in, so each returns null for missing or out-of-range arguments.
+
+
 @pandas_udf(DoubleType())
 def t_quantile_udf(p: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([dist.t_ppf(float(a), float(b)) if b and b > 0 else None for a, b in zip(p, df)], dtype="float64")
+    return pd.Series([dist.t_ppf(float(a), float(b)) if _ok(a, b) and b > 0 else None for a, b in zip(p, df)], dtype="float64")
 
 
 @pandas_udf(DoubleType())
 def f_tail_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    out = []
-    for x, a, b in zip(f, d1, d2):
-        ok = x is not None and not pd.isna(x) and a > 0 and b > 0
-        out.append(dist.f_sf(float(x), float(a), float(b)) if ok else None)
+    out = [dist.f_sf(float(x), float(a), float(b)) if _ok(x, a, b) and a > 0 and b > 0 else None for x, a, b in zip(f, d1, d2)]
     return pd.Series(out, dtype="float64")
 
 
 @pandas_udf(DoubleType())
 def normal_tail_udf(z: pd.Series) -> pd.Series:
-    return pd.Series([None if pd.isna(v) else 2.0 * dist.normal_cdf(-abs(float(v))) for v in z], dtype="float64")
+    return pd.Series([2.0 * dist.normal_cdf(-abs(float(v))) if _ok(v) else None for v in z], dtype="float64")
 
 
 @pandas_udf(DoubleType())
 def shapiro_weight_udf(i: pd.Series, n: pd.Series) -> pd.Series:
-    return pd.Series([dist.shapiro_weight(int(a), int(b)) for a, b in zip(i, n)], dtype="float64")
+    out = [dist.shapiro_weight(int(a), int(b)) if _ok(a, b) and 3 <= b <= 5000 and 1 <= a <= b else None for a, b in zip(i, n)]
+    return pd.Series(out, dtype="float64")
 
 
 @pandas_udf(DoubleType())
 def shapiro_p_udf(w: pd.Series, n: pd.Series) -> pd.Series:
-    return pd.Series([None if pd.isna(a) else dist.shapiro_p(float(a), int(b)) for a, b in zip(w, n)], dtype="float64")
+    out = [dist.shapiro_p(float(a), int(b)) if _ok(a, b) and 3 <= b <= 5000 else None for a, b in zip(w, n)]
+    return pd.Series(out, dtype="float64")
 
 
 @pandas_udf(DoubleType())
 def signed_rank_exact_udf(stat: pd.Series, n: pd.Series) -> pd.Series:
-    return pd.Series([dist.signed_rank_exact_p(float(s), int(k)) for s, k in zip(stat, n)], dtype="float64")
+    out = [dist.signed_rank_exact_p(float(a), int(b)) if _ok(a, b) and 0 < b <= 1000 else None for a, b in zip(stat, n)]
+    return pd.Series(out, dtype="float64")
 
 
 def mean_ci(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), confidence: float = 0.95) -> DataFrame:

@@ -217,7 +217,7 @@ def complete_row_report(spark: SparkSession, folder: str) -> DataFrame:
         complete = complete & F.col(c).isNotNull()
     report = rows.groupBy("split").agg(F.count(F.lit(1)).alias("before"), F.count_if(complete).alias("after"))
     report = report.withColumn("dropped", F.col("before") - F.col("after"))
-    pct = F.round(F.try_divide(F.col("dropped").cast("decimal(38,0)") * 100, F.col("before").cast("decimal(38,0)")), 2)
+    pct = F.round(F.try_divide(F.col("dropped").cast("decimal(18,0)") * 100, F.col("before").cast("decimal(18,0)")), 2)
     return report.select("split", "before", "after", "dropped", pct.cast("double").alias("percent"))
 
 

@@ -91,9 +91,17 @@ FROM t GROUP BY home_mood
 
 def league_factors(spark: SparkSession, folder: str, n_matches_min: int = 1) -> DataFrame:
     """Per league: matches and the shares won at home and drawn, for leagues of at least
-    ``n_matches_min`` matches."""
+    ``n_matches_min`` matches.
+
+    The lookup is stored for reuse by later builds and returned from the store.
+    """
+    from pitchside.plans.build import run_key
+    from pitchside.workspace import store_path
+
     rows = finished_matches(spark, folder, ["league_id", "target"])
-    return feat.league_factors(rows, n_matches_min)
+    path = store_path(spark, "league_factors", run_key(folder, n_matches_min))
+    feat.league_factors(rows, n_matches_min).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 LEAGUE_FACTORS_SQL = f"""

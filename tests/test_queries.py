@@ -3,7 +3,7 @@ tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from pitchside.plans import build, features, inference, leagues, probas, profiling, runs, streams
+from pitchside.plans import build, extras, features, inference, leagues, probas, profiling, runs, streams
 from tests.conftest import assert_same_as_sql
 
 CASES = [
@@ -52,6 +52,9 @@ CASES = [
     (inference.correlation_matrix, inference.CORRELATION_MATRIX_SQL),
     (streams.streaming_league_factors, features.LEAGUE_FACTORS_SQL),
     (streams.streaming_mood_outcome, features.MOOD_OUTCOME_TABLE_SQL),
+    (extras.model_calibration, extras.MODEL_CALIBRATION_SQL),
+    (extras.history_depth, extras.HISTORY_DEPTH_SQL),
+    (extras.cup_result_shares, extras.CUP_RESULT_SHARES_SQL),
 ]
 
 

@@ -25,7 +25,8 @@ def labelled(col: str, null_label: str | None) -> Column:
 def frequency(df: DataFrame, col: str, null_label: str | None = None) -> DataFrame:
     """``Absolute`` count and ``Relative`` share of each value of ``col``; null is a value."""
     counts = df.groupBy(labelled(col, null_label).alias(col)).agg(F.count(F.lit(1)).alias("Absolute"))
-    return counts.withColumn("Relative", F.col("Absolute") / F.sum("Absolute").over(Window.partitionBy()))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("Relative", F.col("Absolute") / total)
 
 
 def grouped_frequency(

@@ -12,7 +12,6 @@ from pitchside.operators.profile import (
     grouped_frequency,
     grouped_histogram,
     key_overlap,
-    null_profile,
 )
 from pitchside.operators.sampling import hash_sample
 from pitchside.operators.split import cumulative_share, period_counts
@@ -179,8 +178,13 @@ def coach_activity(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     per_coach = sides.groupBy("side", "coach_id").agg(F.count(F.lit(1)).alias("n_matches"))
-    same_count = Window.partitionBy("side", "n_matches")
-    return per_coach.withColumn("coaches_with_count", F.count(F.lit(1)).over(same_count))
+    # Most coaches share a small match count, so a window over (side, n_matches)
+    # would put them all in one task; the count table has one row per distinct
+    # count and is broadcast instead.
+    same_count = per_coach.groupBy("side", "n_matches").agg(F.count(F.lit(1)).alias("coaches_with_count"))
+    return per_coach.join(F.broadcast(same_count), ["side", "n_matches"]).select(
+        "side", "coach_id", "n_matches", "coaches_with_count"
+    )
 
 
 COACH_ACTIVITY_SQL = """

@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-STORE_CONF = "pitchside.store.dir"
+STORE_CONF = "spark.pitchside.store.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -31,7 +31,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def store_dir(spark: SparkSession) -> str:
     """Root of the feature, split, run-record and prediction stores.
 
-    ``pitchside.store.dir`` when set, else a folder under the checkpoint folder.
+    ``spark.pitchside.store.dir`` when set, else a folder under the checkpoint folder.
     """
     configured = spark.conf.get(STORE_CONF, None)
     if configured:

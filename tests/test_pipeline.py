@@ -1,7 +1,6 @@
 """The fitted feature build saves, reloads and reproduces itself; the stores keep
 their records."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans import build
@@ -32,3 +31,11 @@ def test_split_membership_is_rewritten(spark, small_dir):
     a = build.split_training_matches(spark, small_dir).count()
     b = build.split_training_matches(spark, small_dir).count()
     assert a == b
+
+
+def test_records_are_readable(spark, small_dir):
+    from pitchside.sources.records import load_records
+
+    build.build_feature_tables(spark, small_dir, id_data="build-r")
+    got = load_records(spark, "build", "build-r")
+    assert got.count() >= 1

@@ -157,25 +157,20 @@ def correlation_long(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
     One aggregate of sample covariances and deviations; r is null when either
     feature is constant or there are fewer than two rows, and 1 on the diagonal.
+    The wide projections are written as SQL text, one expression per column.
     """
     cols = list(features)
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"_c{i}_{j}"))
-    wide = df.agg(*aggs)
+    d = [f"CAST(`{c}` AS DOUBLE)" for c in cols]
+    aggs = [f"stddev_samp({d[i]}) AS _s{i}" for i in range(len(cols))]
+    aggs += [f"covar_samp({d[i]}, {d[j]}) AS _c{i}_{j}" for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    wide = df.selectExpr(*[f"`{c}`" for c in cols]).agg(*[F.expr(a) for a in aggs])
     entries = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            sd_a, sd_b = F.col(f"_s{i}"), F.col(f"_s{j}")
-            usable = sd_a.isNotNull() & sd_b.isNotNull() & (sd_a > 0) & (sd_b > 0)
-            if i == j:
-                r = F.when(usable, F.lit(1.0))
-            else:
-                cov = F.col(f"_c{min(i, j)}_{max(i, j)}")
-                r = F.when(usable, F.try_divide(cov, sd_a * sd_b))
-            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+            usable = f"_s{i} > 0 AND _s{j} > 0"
+            r = "1.0D" if i == j else f"try_divide(_c{min(i, j)}_{max(i, j)}, _s{i} * _s{j})"
+            entries.append(f"named_struct('feature_a', '{a}', 'feature_b', '{b}', 'r', CASE WHEN {usable} THEN {r} END)")
+    return wide.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def prune_correlated(corr: DataFrame, order: Sequence[str], threshold: float = 0.9) -> DataFrame:

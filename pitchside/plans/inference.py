@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 
 from pitchside.operators import features as feat
 from pitchside.operators import stats
-from pitchside.operators.missing import complete_rows, incomplete_rows
+from pitchside.operators.missing import complete_rows
 from pitchside.plans.build import feature_rows, run_key
 from pitchside.plans.leagues import paired_league_factors
 from pitchside.plans.sqlgen import SQL_FEATURE_ROWS, SQL_MOOD_ROWS
 from pitchside.schema import FEATURES
 from pitchside.sources.tables import distinct_by_id, finished_rows
-from pitchside.workspace import store_path
+from pitchside.workspace import checkpoint_dir, store_path
 
 FACTORS = ("home_factor", "draw_factor")
 
@@ -164,19 +164,25 @@ def select_features(spark: SparkSession, folder: str, threshold: float = 0.9) ->
     Checks that complete and incomplete rows add up to the input, and appends a
     selection record (id, build, time, threshold, F and p, removed features).
     """
-    rows = feature_rows(spark, folder).where(F.col("split").isin("train", "valid"))
+    checkpoint_dir(spark)
+    rows = feature_rows(spark, folder).where(F.col("split").isin("train", "valid")).cache()
     cols = ["target", *FEATURES]
-    used = complete_rows(rows, cols)
-    counts = rows.agg(F.count(F.lit(1)).alias("all")).first()["all"]
-    n_complete = used.count()
-    n_incomplete = incomplete_rows(rows, cols).count()
-    if n_complete + n_incomplete != counts:
-        raise AssertionError(f"complete ({n_complete}) + incomplete ({n_incomplete}) != rows ({counts})")
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(complete).alias("complete"), F.count_if(~complete).alias("incomplete")
+    ).first()
+    if counts["complete"] + counts["incomplete"] != counts["all"]:
+        raise AssertionError(f"complete ({counts['complete']}) + incomplete ({counts['incomplete']}) != rows ({counts['all']})")
+    # Several aggregates read these rows: checkpoint them once (short plans, and a
+    # lost executor re-reads the checkpoint instead of rebuilding the features).
+    used = complete_rows(rows, cols).checkpoint(eager=True)
     anova = stats.anova_f(used, list(FEATURES))
     removed = stats.prune_correlated(stats.correlation_long(used, list(FEATURES)), list(FEATURES), threshold)
     result = anova.join(removed, "feature", "left").select(
         "feature", "f_statistic", "p_value", F.coalesce("removed", F.lit(False)).alias("removed")
-    ).cache()
+    )
     got = result.collect()
     order = {f: i for i, f in enumerate(FEATURES)}
     got.sort(key=lambda r: order[r["feature"]])
@@ -194,4 +200,5 @@ def select_features(spark: SparkSession, folder: str, threshold: float = 0.9) ->
         SELECTION_RECORD_SCHEMA,
     )
     record.write.mode("append").parquet(store_path(spark, "selection_runs"))
-    return result
+    rows.unpersist()
+    return spark.createDataFrame(got, result.schema)

@@ -304,14 +304,35 @@ def team_recent_matches(
     return shaped.orderBy(F.desc("match_date"), F.desc("id")).limit(n)
 
 
+# Null flags of the history columns are packed this many to a long.
+FLAGS_PER_WORD = 60
+
+
 def history_null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count and rate of every raw history column, per dataset, side, field and slot."""
+    """Null count and rate of every raw history column, per dataset, side, field and slot.
+
+    Each row's 360 null flags are packed into six longs before de-duplication, so
+    the shuffle moves seven columns instead of 360.
+    """
     cols = [history_col(s, f, i) for s in SIDES for f in HISTORY_FIELD_NAMES for i in range(1, HISTORY_SLOTS + 1)]
-    history = distinct_by_id(read_match_history(spark, folder), cols).withColumn("dataset", F.lit("history"))
-    upcoming = distinct_by_id(read_match_upcoming(spark, folder), cols).withColumn("dataset", F.lit("upcoming"))
+    words = [cols[k : k + FLAGS_PER_WORD] for k in range(0, len(cols), FLAGS_PER_WORD)]
+
+    def packed(df: DataFrame) -> DataFrame:
+        bits = [
+            sum((F.when(F.col(c).isNull(), F.lit(1 << j)).otherwise(F.lit(0)).cast("long") for j, c in enumerate(w)), F.lit(0).cast("long")).alias(f"_w{k}")
+            for k, w in enumerate(words)
+        ]
+        return distinct_by_id(df.select("id", *bits))
+
+    history = packed(read_match_history(spark, folder)).withColumn("dataset", F.lit("history"))
+    upcoming = packed(read_match_upcoming(spark, folder)).withColumn("dataset", F.lit("upcoming"))
     both = history.unionByName(upcoming)
-    isnull = [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-    wide = both.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows"), *isnull)
+    counts = [
+        F.count_if(F.shiftright(F.col(f"_w{k}"), j).bitwiseAND(F.lit(1)) == 1).alias(c)
+        for k, w in enumerate(words)
+        for j, c in enumerate(w)
+    ]
+    wide = both.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows"), *counts)
     entries = F.array(
         *[
             F.struct(

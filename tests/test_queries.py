@@ -78,3 +78,20 @@ def test_league_home_rate_with_a_low_minimum(spark, small_dir):
     got = leagues.league_home_rate(spark, small_dir, min_matches=5)
     sql = leagues.LEAGUE_HOME_RATE_SQL.replace("n_matches >= 200", "n_matches >= 5")
     assert_same_as_sql(got, sql, small_dir)
+
+
+
+def test_history_null_profile_counts(spark, odd_dir):
+    from tests.conftest import duck
+
+    got = {(r["dataset"], r["side"], r["field"], r["slot"]): (r["n_rows"], r["n_null"]) for r in profiling.history_null_profile(spark, odd_dir).collect()}
+    assert len(got) == 360
+    con = duck(odd_dir)
+    n, nulls = con.execute(
+        "SELECT COUNT(*), COUNT(*) FILTER (WHERE away_team_history_rating_7 IS NULL) FROM (SELECT DISTINCT * FROM match_history)"
+    ).fetchone()
+    assert got[("history", "away", "rating", 7)] == (n, nulls)
+    n, nulls = con.execute(
+        "SELECT COUNT(*), COUNT(*) FILTER (WHERE home_team_history_coach_10 IS NULL) FROM (SELECT DISTINCT * FROM match_upcoming)"
+    ).fetchone()
+    assert got[("upcoming", "home", "coach", 10)] == (n, nulls)

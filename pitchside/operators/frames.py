@@ -94,3 +94,14 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str], order_col: str | None =
     others = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_s"))
     return picked.select(*keys, "_s.*")
+
+
+def category_order(df: DataFrame, col: str, order: Sequence[str]) -> DataFrame:
+    """Sorted by the position of ``col`` in ``order``; values not listed come last."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col))
+    return df.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1)), F.col(col))
+
+
+def split_members(matches: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Matches whose id is in ``ids`` (a semi join: no columns added, no duplicates)."""
+    return matches.join(ids.select(key), key, "left_semi")

@@ -55,6 +55,12 @@ def split_training_matches(spark: SparkSession, folder: str, threshold: float =
 SPLIT_TRAINING_MATCHES_SQL = SQL_SPLIT
 
 
+def load_split_ids(spark: SparkSession, folder: str, split: str, threshold: float = 0.80) -> DataFrame:
+    """Ids of one split from the stored membership (written by split_training_matches)."""
+    path = store_path(spark, "split_ids", run_key(folder, threshold))
+    return spark.read.parquet(path).where(F.col("split") == split).select("id")
+
+
 def feature_pipeline(threshold: float = 0.5, n_matches_min: int = 6) -> Pipeline:
     """Mood, result form, cup flag, league factors (fitted), then the feature columns."""
     return Pipeline(

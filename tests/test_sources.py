@@ -58,3 +58,17 @@ def test_round_and_distinct_helpers(spark):
     df = spark.createDataFrame([("a", 2, 1.005), ("a", 1, 2.0), ("b", 3, 0.125)], "k string, o int, x double")
     assert {r["k"]: r["o"] for r in distinct_by_key(df, ["k"], "o").collect()} == {"a": 1, "b": 3}
     assert round_columns(df, ["x"], 2).where(F.col("k") == "b").first()["x"] == 0.13
+
+
+def test_category_order_and_split_members(spark, small_dir):
+    from pitchside.operators.frames import category_order, split_members
+    from pitchside.plans.build import load_split_ids, split_training_matches
+
+    df = spark.createDataFrame([("NEUTRAL",), ("OPTIMISTIC",), ("x",), ("PESSIMISTIC",)], "m string")
+    got = [r["m"] for r in category_order(df, "m", ["PESSIMISTIC", "NEUTRAL", "OPTIMISTIC"]).collect()]
+    assert got == ["PESSIMISTIC", "NEUTRAL", "OPTIMISTIC", "x"]
+    split_training_matches(spark, small_dir)
+    train_ids = load_split_ids(spark, small_dir, "train")
+    history = read_match_history(spark, small_dir)
+    members = split_members(history, train_ids).select("id").distinct().count()
+    assert members == train_ids.count()

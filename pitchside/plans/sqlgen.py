@@ -1,6 +1,6 @@
 """Helpers that spell out the slot-wise expressions of the feature SQL.
 
-The reference SQL beside each query is written for DuckDB; the mood and form
+The SQL beside each query states its result for DuckDB; the mood and form
 features repeat the same expression for ten slots, which these helpers expand.
 """
 

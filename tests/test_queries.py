@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on the smallest tables and on the odd
+"""Each query against the DuckDB SQL that states its result, on the smallest tables and on the odd
 tables (nulls, repeated rows, repeated keys)."""
 
 import pytest

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchside.functions import period_start, ratio_half_up
 from pitchside.operators import features as feat
 from pitchside.plans.matches import split_matches
-from pitchside.plans.sqlgen import sql_ratio_half_up
+from pitchside.plans.sqlgen import SQL_SPLIT, sql_ratio_half_up
 from pitchside.sources.tables import distinct_by_id, finished_rows
 
 
@@ -146,3 +146,22 @@ def paired_league_factors(spark: SparkSession, folder: str, min_matches: int = 1
     return tt.join(tv, "league_id", "inner").dropna(
         subset=["home_factor_tt", "draw_factor_tt", "home_factor_tv", "draw_factor_tv"]
     )
+
+
+def _sql_period_factors(split: str) -> str:
+    return f"""
+  SELECT league_id, n AS n_matches,
+         CASE WHEN h > 0 THEN {sql_ratio_half_up('h', 'n')} END AS home_factor,
+         CASE WHEN d > 0 THEN {sql_ratio_half_up('d', 'n')} END AS draw_factor
+  FROM (SELECT m.league_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE m.target = 'home') AS h,
+               COUNT(*) FILTER (WHERE m.target = 'draw') AS d
+        FROM (SELECT DISTINCT id, league_id, target FROM match_history) m JOIN ({SQL_SPLIT}) s ON m.id = s.id
+        WHERE s.split = '{split}' AND m.league_id IS NOT NULL GROUP BY m.league_id)
+  WHERE n >= 10"""
+
+
+PAIRED_LEAGUE_FACTORS_SQL = f"""
+SELECT t.league_id, t.n_matches, t.home_factor, t.draw_factor, v.n_matches, v.home_factor, v.draw_factor
+FROM ({_sql_period_factors('train')}) t JOIN ({_sql_period_factors('valid')}) v ON t.league_id = v.league_id
+WHERE t.home_factor IS NOT NULL AND t.draw_factor IS NOT NULL AND v.home_factor IS NOT NULL AND v.draw_factor IS NOT NULL
+"""

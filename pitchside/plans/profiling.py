@@ -304,6 +304,18 @@ def team_recent_matches(
     return shaped.orderBy(F.desc("match_date"), F.desc("id")).limit(n)
 
 
+TEAM_RECENT_MATCHES_SQL = """
+WITH m AS (SELECT DISTINCT id, match_date, home_team_name, away_team_name, league_id, target FROM match_history),
+t AS (SELECT team FROM (SELECT home_team_name AS team FROM m UNION ALL SELECT away_team_name FROM m)
+      GROUP BY team ORDER BY COUNT(*) DESC, team LIMIT 1)
+SELECT id, match_date, CASE WHEN home_team_name = t.team THEN 'home' ELSE 'away' END,
+       CASE WHEN home_team_name = t.team THEN away_team_name ELSE home_team_name END, league_id, target
+FROM m CROSS JOIN t
+WHERE match_date IS NOT NULL AND (home_team_name = t.team OR away_team_name = t.team)
+ORDER BY match_date DESC, id DESC LIMIT 10
+"""
+
+
 # Null flags of the history columns are packed this many to a long.
 FLAGS_PER_WORD = 60
 

@@ -55,6 +55,8 @@ CASES = [
     (extras.model_calibration, extras.MODEL_CALIBRATION_SQL),
     (extras.history_depth, extras.HISTORY_DEPTH_SQL),
     (extras.cup_result_shares, extras.CUP_RESULT_SHARES_SQL),
+    (leagues.paired_league_factors, leagues.PAIRED_LEAGUE_FACTORS_SQL),
+    (profiling.team_recent_matches, profiling.TEAM_RECENT_MATCHES_SQL),
 ]
 
 

@@ -363,6 +363,24 @@ def history_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _sql_null_rows(table: str, dataset: str) -> str:
+    entries = ", ".join(
+        f"struct_pack(side := '{sd}', field := '{f}', slot := {j}, miss := {history_col(sd, f, j)} IS NULL)"
+        for sd in SIDES
+        for f in HISTORY_FIELD_NAMES
+        for j in range(1, HISTORY_SLOTS + 1)
+    )
+    return f"SELECT '{dataset}' AS dataset, unnest([{entries}]) AS e FROM (SELECT DISTINCT * FROM {table})"
+
+
+HISTORY_NULL_PROFILE_SQL = f"""
+WITH l AS ({_sql_null_rows('match_history', 'history')} UNION ALL {_sql_null_rows('match_upcoming', 'upcoming')})
+SELECT dataset, e.side, e.field, CAST(e.slot AS INTEGER), COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE e.miss) AS n_null,
+       {sql_ratio_half_up('COUNT(*) FILTER (WHERE e.miss)', 'COUNT(*)')} AS null_rate
+FROM l GROUP BY dataset, e.side, e.field, e.slot
+"""
+
+
 def sample_matches(spark: SparkSession, folder: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """The ``n`` distinct finished matches with the smallest seeded hash of their id.
 

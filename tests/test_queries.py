@@ -57,6 +57,7 @@ CASES = [
     (extras.cup_result_shares, extras.CUP_RESULT_SHARES_SQL),
     (leagues.paired_league_factors, leagues.PAIRED_LEAGUE_FACTORS_SQL),
     (profiling.team_recent_matches, profiling.TEAM_RECENT_MATCHES_SQL),
+    (profiling.history_null_profile, profiling.HISTORY_NULL_PROFILE_SQL),
 ]
 
 

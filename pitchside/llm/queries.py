@@ -5,11 +5,18 @@ Each query takes ``(spark, folder)``, where ``folder`` holds the tables as ``{na
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchside.llm.packing import in_order, pack_documents
+from pitchside.llm.token_files import read_token_files, write_token_files
+from pitchside.llm.token_ids import tokenizer_json
 from pitchside.llm.top_scores import top_scores
 from pitchside.llm.vector_links import vector_links
 from pitchside.sources.tables import read_table
+from pitchside.workspace import store_path
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +28,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all vectors for every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return top_scores(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 ids, with a checksum for each piece."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_json())
+    return in_order(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files and read back: place, length and checksum of each."""
+    path = store_path(spark, f"token-files-{uuid.uuid4().hex}")
+    write_token_files(read_table(spark, folder, "documents"), path, tokenizer_json())
+    return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

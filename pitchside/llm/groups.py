@@ -6,7 +6,7 @@ of parts meets in a block of its own, so no task holds more than two parts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +83,21 @@ def roots(linked: np.ndarray) -> np.ndarray:
             front = linked[front].any(axis=0) & todo
             todo &= ~front
     return found
+
+
+def reached(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` rows the first row that it can reach, where ``near(i, others)`` tells the neighbours of i.
+
+    Each row is compared only with rows that have not been reached yet, so a group of rows
+    that are all alike costs little more than one comparison for each.
+    """
+    found, left = np.arange(count), np.arange(count)
+    while len(left):
+        first, left = int(left[0]), left[1:]
+        front = [first]
+        while front and len(left):
+            close = near(front.pop(), left)
+            found[left[close]] = first
+            front += left[close].tolist()
+            left = left[~close]
+    return found

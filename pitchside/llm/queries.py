@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.llm.near_documents import near_documents
+from pitchside.llm.ngram_scores import ngram_scores
 from pitchside.llm.packing import in_order, pack_documents
 from pitchside.llm.token_files import read_token_files, write_token_files
 from pitchside.llm.token_ids import tokenizer_json
@@ -41,3 +43,13 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = store_path(spark, f"token-files-{uuid.uuid4().hex}")
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer_json())
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, word by word."""
+    return ngram_scores(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 80% of their four-word shingles, and which one of each to keep."""
+    return near_documents(read_table(spark, folder, "documents"), size=4)

@@ -10,16 +10,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.llm.mixing import mix
 from pitchside.llm.near_documents import near_documents
 from pitchside.llm.ngram_scores import ngram_scores
 from pitchside.llm.packing import in_order, pack_documents
+from pitchside.llm.passages import repeated_passages
+from pitchside.llm.private_details import replace_details
 from pitchside.llm.token_files import read_token_files, write_token_files
 from pitchside.llm.token_ids import tokenizer_json
 from pitchside.llm.top_scores import top_scores
+from pitchside.llm.toxicity import with_toxicity
 from pitchside.llm.vector_links import vector_links
 from pitchside.sources.tables import read_table
 from pitchside.workspace import store_path
 
+#: Letters from which a text counts as long.
+LONG = 4000
+#: Weights of a balanced corpus: forms of text, then languages; sources of a language count alike.
+WEIGHTS = {"long": 0.6, "short": 0.4, "en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of one label with a cosine of 0.98 or more, and which one of each class to keep."""
@@ -53,3 +62,35 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 80% of their four-word shingles, and which one of each to keep."""
     return near_documents(read_table(spark, folder, "documents"), size=4)
+
+
+def balanced(docs: DataFrame, epoch_col: str | None = None) -> DataFrame:
+    """As many words as ``docs`` hold, shared out over long and short texts, their languages and their sources."""
+    form = F.when(F.length("text") >= LONG, "long").otherwise("short")
+    return mix(docs, {"form": form, "lang": F.col("lang"), "source": F.col("source")}, WEIGHTS, epoch_col=epoch_col)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents chosen to the target weights, once for each epoch that takes them."""
+    return balanced(read_table(spark, folder, "documents"), "epoch").select("doc_id", "epoch", "lang", "source", "n_chars")
+
+
+def private_details_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal details replaced by surrogates, and how many each had."""
+    return replace_details(read_table(spark, folder, "documents"), surrogate_key(spark), count_col="n_details")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind surrogates: ``spark.pitchside.surrogate.key``, or the name of the application."""
+    return spark.conf.get("spark.pitchside.surrogate.key", None) or spark.conf.get("spark.app.name")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that nearly repeat a passage of an earlier document."""
+    return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, and whether to reject it."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return with_toxicity(docs, labels).select("doc_id", "quality_probability", "toxic_probability", "rejected")

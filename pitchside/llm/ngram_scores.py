@@ -21,9 +21,9 @@ from pitchside.llm.words import SPREAD, WordHashes, mixed
 from pitchside.workspace import staged
 
 #: Words after which a run ends at the next document.
-RUN_WORDS = 1 << 22
+RUN_WORDS = 1 << 21
 #: N-grams in a partition of the count table, about.
-TABLE_ROWS = 1 << 22
+TABLE_ROWS = 1 << 21
 RUN = "run long, part long, doc_ids array<long>, lengths array<long>, first binary, second binary"
 SCORES = "doc_id long, n_words long, log_score double"
 

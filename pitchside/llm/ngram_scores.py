@@ -21,20 +21,25 @@ from pitchside.llm.words import SPREAD, WordHashes, mixed
 from pitchside.workspace import staged
 
 #: Words after which a run ends at the next document.
-RUN_WORDS = 1 << 21
+RUN_WORDS = 1 << 20
 #: N-grams in a partition of the count table, about.
-TABLE_ROWS = 1 << 21
+TABLE_ROWS = 1 << 20
 RUN = "run long, part long, doc_ids array<long>, lengths array<long>, first binary, second binary"
 SCORES = "doc_id long, n_words long, log_score double"
 
 
 def to_planes(values: np.ndarray) -> bytes:
-    """Unsigned 64-bit integers byte by byte: first the lowest byte of all, then the next; zeros compress away."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Unsigned integers as bytes: their width, then the lowest byte of all, the next of all, and so on."""
+    values = values.astype("<u8")
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view("<u8").ravel()
 
 
 def grams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:

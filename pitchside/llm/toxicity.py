@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from pitchside.workspace import staged
 
 #: Labelled documents that are used in training at most, chosen by a hash of their id.
 LABELLED = 20_000
-#: Words of the vocabulary at most, and documents of the training set that must hold each.
-WORDS, LEAST_DOCS = 1 << 16, 5
+#: Words that the models may use, those that labels depend on most, and documents of the training set that must hold each.
+WORDS, LEAST_DOCS = 1 << 11, 5
 FOLDS = 3
 #: Weight of the penalty that keeps most words out of a model, and steps of a fit at most.
 PENALTY, STEPS = 0.001, 40
@@ -70,6 +70,16 @@ def best_threshold(rows: DataFrame, category: str) -> float:
     return max(0.01, steps[int((hits / (hits[-1] + held)).argmax())]["at"] / 100)
 
 
+def telling_words(rows: DataFrame, categories: Sequence[str]) -> list[str]:
+    """The words whose documents' labels lie furthest from the average, in standard errors; the empty word comes first."""
+    rates = rows.agg(*(F.avg(c).alias(c) for c in categories)).first()
+    counts = rows.select(F.explode("words").alias("word"), *categories).groupBy("word").agg(
+        F.count("*").alias("held"), *(F.sum(c).alias(c) for c in categories)).where(F.col("held") >= LEAST_DOCS)
+    apart = [F.abs(F.col(c) - F.col("held") * rates[c]) / F.sqrt(F.col("held") * (rates[c] * (1 - rates[c])) + 1) for c in categories]
+    best = counts.where("word <> ''").orderBy(F.desc(F.greatest(F.lit(0.0), *apart)), "word").limit(WORDS)
+    return ["", *(r["word"] for r in best.collect())]
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str = "doc_id", text_col: str = "text") -> Chain | None:
     """Fits the chain on labelled documents; ``labels`` has ``id_col`` and a 0/1 column per category.
 
@@ -80,12 +90,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
     chosen = wanted.orderBy(F.xxhash64("label_id"), "label_id").limit(LABELLED)
     texts = docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "label_id")
     rows = staged(texts.select("label_id", *categories, distinct_words("text").alias("words")))
-    count = rows.count()
-    if not count:
+    if rows.isEmpty():
         return None
-    vocabulary = CountVectorizer(inputCol="words", outputCol="words_found", binary=True, vocabSize=WORDS, minDF=min(LEAST_DOCS, count)).fit(rows)
+    vocabulary = CountVectorizerModel.from_vocabulary(telling_words(rows, categories), "words", "words_found").setBinary(True)
     fold = F.pmod(F.xxhash64("label_id", F.lit("fold")), F.lit(FOLDS))
-    rows = vocabulary.transform(rows).withColumn("fold", fold).drop("words")
+    # The training set has a bound, so few tasks serve each of the many short steps of a fit.
+    rows = staged(vocabulary.transform(rows).withColumn("fold", fold).drop("words").coalesce(2))
 
     models: list[LogisticRegressionModel] = []
     thresholds = []

@@ -71,9 +71,7 @@ def table_shape(df: DataFrame) -> tuple[int, int]:
 
 
 def round_columns(df: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
-    """Half-up rounding of several columns in one projection; 0 digits means none."""
-    if not digits:
-        return df
+    """Half-up rounding of several columns in one projection; 0 digits give whole numbers."""
     return df.withColumns({c: F.round(F.col(c), digits) for c in columns})
 
 

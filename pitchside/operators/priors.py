@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.operators.stages import join_lookup
 from pitchside.schema import LABELS
 
 # Uniform prior, as three decimals that sum to one: home gets the extra 1e-7.
@@ -55,7 +56,7 @@ def with_prior(df: DataFrame, prior: str, train: DataFrame, league_col: str = "l
     if prior == "league":
         shares = label_shares(train.where(F.col(league_col).isNotNull()), [league_col], label_col)
         renamed = shares.select(league_col, *[F.col(lab).alias(f"_p_{lab}") for lab in LABELS])
-        joined = df.join(renamed, league_col, "left")
+        joined = join_lookup(df, renamed, league_col, renamed.count())
         known = F.col(f"_p_{LABELS[0]}").isNotNull()
         return joined.select(
             *df.columns,

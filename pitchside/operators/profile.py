@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import ratio_half_up
+from pitchside.operators.stages import BROADCAST_ROWS_MAX
 
 
 def labelled(col: str, null_label: str | None) -> Column:
@@ -68,7 +69,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str], digits: int | None =
     wide = df.agg(*aggs)
 
     def r(col: Column) -> Column:
-        return col if not digits else F.round(col, digits)
+        return col if digits is None else F.round(col, digits)
 
     rows = [
         F.struct(
@@ -101,7 +102,9 @@ def grouped_histogram(df: DataFrame, group_cols: Sequence[str], col: str, bins:
     values = df.select(*group_cols, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     bounds = values.groupBy(*group_cols).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     if group_cols:
-        joined = values.join(bounds, list(group_cols), "inner")
+        # One row per group; broadcast, a group with most of the rows stays spread out.
+        side = F.broadcast(bounds) if bounds.count() <= BROADCAST_ROWS_MAX else bounds
+        joined = values.join(side, list(group_cols), "inner")
     else:
         packed = bounds.select(F.struct("_lo", "_hi").alias("b")).scalar()
         joined = values.withColumns({"_lo": packed.getField("_lo"), "_hi": packed.getField("_hi")})

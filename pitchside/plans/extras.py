@@ -1,18 +1,39 @@
-"""Further analyses of the match data: model calibration, history depth and the cup
-effect on results."""
+"""Further analyses of the match data: model calibration, history depth and families,
+and the cup effect on results."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions import parse_cup_flag
+from pitchside.operators.frames import history_family_select
 from pitchside.operators.profile import grouped_frequency
 from pitchside.plans.sqlgen import sql_cup_flag
 from pitchside.schema import HISTORY_SLOTS, LABELS, SIDES, history_col
-from pitchside.sources.tables import distinct_by_id, finished_rows, read_match_probas, upcoming_rows
+from pitchside.sources.tables import distinct_by_id, finished_rows, read_match_history, read_match_probas, upcoming_rows
+
+# Families of history columns and the fields that belong to them.
+FAMILIES = {
+    "rating": ["rating", "opponent_rating"],
+    "goal": ["goal", "opponent_goal"],
+    "date": ["match_date"],
+    "coach": ["coach"],
+    "played-at-home": ["is_play_home"],
+    "cup": ["is_cup"],
+    "league": ["league_id"],
+}
+
+
+def history_families(spark: SparkSession, folder: str, families: Sequence[str] = ("rating",), keep: bool = True) -> DataFrame:
+    """Finished matches with whole families of history columns kept or dropped.
+
+    Analyses of team form need a few of the 180 history columns; only those are read."""
+    fields = [field for family in families for field in FAMILIES[family]]
+    return history_family_select(read_match_history(spark, folder), fields, keep)
 
 
 def model_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from pitchside.functions import argmax_label
 from pitchside.operators.metrics import classification_metrics
 from pitchside.operators.priors import UNIFORM, league_prior_table, with_prior
 from pitchside.operators.sampling import balanced_by_class
+from pitchside.operators.stages import join_lookup
 from pitchside.plans.matches import split_matches
 from pitchside.plans.sqlgen import SQL_SPLIT
 from pitchside.schema import LABELS
@@ -142,7 +143,8 @@ def fill_missing_probas(spark: SparkSession, folder: str) -> DataFrame:
     )
     priors = league_priors(spark, folder).where(F.col("league_id").isNotNull())
     priors = priors.select("league_id", *[F.col(lab).alias(f"_l_{lab}") for lab in LABELS])
-    missing = probas.where(F.col("proba").isNull()).join(leagues, "id", "left").join(priors, "league_id", "left")
+    missing = probas.where(F.col("proba").isNull()).join(leagues, "id", "left")
+    missing = join_lookup(missing, priors, "league_id", priors.count())
     has_league = F.col(f"_l_{LABELS[0]}").isNotNull()
     filled = missing.select(
         "id", "model_id",

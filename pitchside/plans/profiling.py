@@ -15,9 +15,6 @@ from pitchside.operators.profile import (
 )
 from pitchside.operators.sampling import hash_sample
 from pitchside.operators.split import cumulative_share, period_counts
-
-# Samples up to this size keep a per-task top-n heap; larger ones are cut by hash range.
-TOP_N_IN_TASK = 10_000
 from pitchside.plans.sqlgen import SQL_MOOD_ROWS, sql_ratio_half_up
 from pitchside.schema import HISTORY_FIELD_NAMES, HISTORY_SLOTS, SIDES, history_col
 from pitchside.sources.tables import (
@@ -385,14 +382,10 @@ def sample_matches(spark: SparkSession, folder: str, n: int = 1000, seed: int =
     """The ``n`` distinct finished matches with the smallest seeded hash of their id.
 
     The hash depends only on id and seed, so the sample does not change with row
-    order or partitioning. Each task keeps only its own ``n`` smallest before the
-    final merge.
+    order or partitioning.
     """
     matches = distinct_by_id(finished_rows(spark, folder, ["match_date", "league_id", "target"]))
-    if n > TOP_N_IN_TASK:
-        return hash_sample(matches, n, seed).select("id", "match_date", "league_id", "target")
-    hashed = matches.withColumn("_h", seeded_hash("id", seed))
-    return hashed.orderBy("_h", "id").limit(n).select("id", "match_date", "league_id", "target")
+    return hash_sample(matches, n, seed).select("id", "match_date", "league_id", "target")
 
 
 SAMPLE_MATCHES_SQL = """

@@ -18,10 +18,15 @@ from pitchside.functions import ratio_half_up
 from pitchside.operators import features as feat
 from pitchside.schema import match_schema
 
-def match_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    """Finished matches read as a stream from the parquet files in ``folder`` whose
-    names match ``file_glob``; new files are picked up as they land."""
+def match_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_batch: int = 1000) -> DataFrame:
+    """Finished matches read as a stream from the parquet files that ``file_glob`` names
+    in ``folder``; new files are picked up as they land.
+
+    A name may be a file or, as Spark writes tables, a folder of part files."""
     reader = spark.readStream.schema(match_schema(True)).option("maxFilesPerTrigger", files_per_batch)
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}")
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(table):
+        return reader.parquet(table.toString())
     return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
 

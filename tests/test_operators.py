@@ -5,13 +5,15 @@ import math
 from pyspark.sql import functions as F
 
 from pitchside.operators.metrics import classification_metrics
-from pitchside.operators.missing import complete_rows, impute, incomplete_rows
+from pitchside.operators.frames import round_columns
+from pitchside.operators.missing import complete_rows, impute, incomplete_rows, lower_medians
 from pitchside.operators.priors import UNIFORM, league_prior_table, with_prior
-from pitchside.operators.profile import histogram, key_overlap
+from pitchside.operators.profile import describe_columns, histogram, key_overlap
 from pitchside.operators.ranking import global_row_number, sum_before
 from pitchside.operators.sampling import balanced_by_class, hash_sample, keep_smallest
 from pitchside.operators.split import chronological_split
 from pitchside.functions import seeded_hash
+from pitchside.plans.extras import FAMILIES, history_families
 
 
 def test_cutoff_is_first_week_strictly_above_threshold(spark):
@@ -111,3 +113,32 @@ def test_complete_and_incomplete_rows_partition_the_input(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 1.0), (float("nan"), 1.0), (3.0, None)], "a double, b double")
     assert complete_rows(df).count() + incomplete_rows(df).count() == df.count()
     assert complete_rows(df).count() == 1
+
+
+def test_medians_are_exact_with_a_coarse_bracket(spark):
+    values = [float(i * i % 1009) for i in range(2001)] + [7.0] * 500
+    df = spark.createDataFrame([(v, None if i % 3 else -v) for i, v in enumerate(values)], "a double, b double")
+    want = {"a": sorted(values)[(len(values) - 1) // 2]}
+    some = sorted(-v for v in values[::3])
+    want["b"] = some[(len(some) - 1) // 2]
+    for accuracy in (4, 20, 10_000):
+        assert {r["column"]: r["median"] for r in lower_medians(df, ["a", "b"], accuracy).collect()} == want
+
+
+def test_an_absent_class_leaves_no_balanced_rows(spark):
+    df = spark.createDataFrame([("1", "home"), ("2", "draw")], "id string, target string")
+    assert balanced_by_class(df).count() == 0
+    assert balanced_by_class(df, classes=2).count() == 2
+
+
+def test_rounding_to_whole_numbers(spark):
+    df = spark.createDataFrame([(2.5,)], "x double")
+    assert round_columns(df, ["x"], 0).first()["x"] == 3.0
+    assert describe_columns(df, ["x"], 0).first()["max"] == 3.0
+
+
+def test_keeping_some_history_families_equals_dropping_the_others(spark, small_dir):
+    kept = history_families(spark, small_dir)
+    dropped = history_families(spark, small_dir, [f for f in FAMILIES if f != "rating"], keep=False)
+    assert kept.columns == dropped.columns and len(kept.columns) == 50
+    assert kept.exceptAll(dropped).isEmpty()

@@ -35,3 +35,10 @@ def test_mood_counts_match_batch(spark, small_dir, tmp_path):
     got = run_mood_counts(spark, small_dir, "match_history.parquet", str(tmp_path / "t"), str(tmp_path / "c"))
     want = features.mood_outcome_table(spark, small_dir)
     assert rows_of(got.select("home_mood", "target", "Absolute", "Relative").collect()) == rows_of(want.collect())
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, tmp_path):
+    history = spark.read.parquet(f"{small_dir}/match_history.parquet")
+    history.repartition(5).write.parquet(str(tmp_path / "match_history.parquet"))
+    got = run_league_counts(spark, str(tmp_path), "match_history.parquet", str(tmp_path / "t"), str(tmp_path / "c"))
+    assert rows_of(got.collect()) == rows_of(features.league_factors(spark, small_dir).collect())

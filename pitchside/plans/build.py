@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import features as feat
+from pitchside.operators.model_stages import load_in_new_session
 from pitchside.operators.profile import describe_columns, histogram, null_profile
 from pitchside.operators.stages import (
     CupFlagTransformer,
@@ -188,8 +189,7 @@ def feature_build_roundtrip(spark: SparkSession, folder: str, threshold: float =
     model = feature_pipeline(0.5, 6).fit(train)
     path = store_path(spark, "models", "feature_build", run_key(folder, threshold))
     model.write().overwrite().save(path)
-    fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    fresh, reloaded = load_in_new_session(spark, path)
     h2, s2, _, u2 = build_inputs(fresh, folder, threshold)
     return apply_build(reloaded, h2, s2, u2)
 

@@ -101,7 +101,15 @@ def league_factors(spark: SparkSession, folder: str, n_matches_min: int = 1) ->
     rows = finished_matches(spark, folder, ["league_id", "target"])
     path = store_path(spark, "league_factors", run_key(folder, n_matches_min))
     feat.league_factors(rows, n_matches_min).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return load_league_factors(spark, folder, n_matches_min)
+
+
+def load_league_factors(spark: SparkSession, folder: str, n_matches_min: int = 1) -> DataFrame:
+    """The league lookup that ``league_factors`` stored."""
+    from pitchside.plans.build import run_key
+    from pitchside.workspace import store_path
+
+    return spark.read.parquet(store_path(spark, "league_factors", run_key(folder, n_matches_min)))
 
 
 LEAGUE_FACTORS_SQL = f"""

@@ -3,7 +3,7 @@ tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from pitchside.plans import build, extras, features, inference, leagues, probas, profiling, runs, streams
+from pitchside.plans import build, coaches, extras, features, inference, leagues, probas, profiling, runs, stored, streams
 from tests.conftest import assert_same_as_sql
 
 CASES = [
@@ -58,6 +58,11 @@ CASES = [
     (leagues.paired_league_factors, leagues.PAIRED_LEAGUE_FACTORS_SQL),
     (profiling.team_recent_matches, profiling.TEAM_RECENT_MATCHES_SQL),
     (profiling.history_null_profile, profiling.HISTORY_NULL_PROFILE_SQL),
+    (build.feature_build_roundtrip, build.BUILD_FEATURE_TABLES_SQL),
+    (coaches.coach_win_rate, coaches.COACH_WIN_RATE_SQL),
+    (stored.upcoming_league_factors, stored.UPCOMING_LEAGUE_FACTORS_SQL),
+    (stored.training_stages_roundtrip, stored.TRAINING_STAGES_ROUNDTRIP_SQL),
+    (stored.prediction_stages_roundtrip, stored.PREDICTION_STAGES_ROUNDTRIP_SQL),
 ]
 
 

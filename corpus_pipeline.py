@@ -27,9 +27,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each class of near duplicates."""
-    repeats = near_documents(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each class of near duplicates, also where rows repeat an id or have none."""
+    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    classes = near_documents(rows, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    # The smallest id stays; rows without one come last.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    kept = rows.select("row_id", "doc_id").join(classes, "row_id").groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def without_personal_details(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

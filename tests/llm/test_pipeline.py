@@ -29,3 +29,10 @@ def test_whole_pipeline_gives_full_sequences(spark, small_dir, monkeypatch):
     monkeypatch.setattr(toxicity, "STEPS", 5)
     lengths = corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").sum("length").collect()
     assert sum(r[1] for r in lengths) >= 0.97 * 2048 * (len(lengths) - 1)
+
+
+def test_one_row_of_each_class_stays(spark, table):
+    one, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(5, one), (3, one), (3, one), (None, one), (None, other), (None, other), (7, "")]
+    kept = corpus_pipeline.without_near_duplicates(spark, table(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, other), (3, one), (7, "")]

@@ -55,8 +55,8 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the rest of the corpus predicts each document, word by word."""
-    return ngram_scores(read_table(spark, folder, "documents"))
+    """How well the rest of the corpus predicts each document, word by word, from the two words before."""
+    return ngram_scores(read_table(spark, folder, "documents"), order=3)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

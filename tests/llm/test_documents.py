@@ -8,7 +8,9 @@ from pitchside.llm import near_documents as near_module
 from pitchside.llm import ngram_scores as ngram_module
 from pitchside.llm.near_documents import near_documents
 from pitchside.llm.ngram_scores import ngram_scores
+from pitchside.llm.queries import scored_documents
 from pitchside.llm.words import WordHashes
+from pitchside.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, n_shingles string, part int"
 ODD = [None, "", " \t\n", "one", "One\x0b", "two words", "TWO  words", "é É", "É É"]
@@ -100,3 +102,9 @@ def test_words_are_cut_at_ascii_white_space_alone():
     known = WordHashes()
     assert (known.of("A\x0bb\x85c \xa0D") == known.of("a b\x85c \xa0d")).all()
     assert len(known.of("A\x0bb\x85c \xa0D")) == 3
+
+
+def test_documents_are_scored_with_two_words_of_context(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    scores = lambda found: {r.doc_id: round(r.log_score, 6) for r in found.collect()}
+    assert scores(scored_documents(spark, small_dir)) == scores(ngram_scores(docs, order=3)) != scores(ngram_scores(docs, order=2))

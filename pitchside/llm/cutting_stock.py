@@ -6,6 +6,10 @@ import numpy as np
 
 #: The linear program is done when its value is within this share of the least possible.
 GAP = 1e-4
+#: The weight of prices by size at first.
+STEADY = 0.8
+#: Patterns tried for each size at most; the fullest patterns make up for what the program still lacks then.
+TURNS = 4
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -55,6 +59,32 @@ def fullest(sizes: np.ndarray, counts: np.ndarray, room: int) -> np.ndarray:
     return pattern
 
 
+def filled_up(sizes: np.ndarray, counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
+    """The fullest patterns, one after another, until all items are placed."""
+    plan = []
+    while counts.any():
+        pattern = fullest(sizes, counts, room)
+        held = pattern > 0
+        times = int((counts[held] // pattern[held]).min())
+        plan.append((pattern, times))
+        counts = counts - pattern * times
+    return plan
+
+
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse, by plain array steps: threaded linear algebra can block in a process that has started Spark."""
+    size = len(matrix)
+    rows = np.hstack([matrix, np.eye(size)])
+    for i in range(size):
+        pivot = i + int(np.abs(rows[i:, i]).argmax())
+        rows[[i, pivot]] = rows[[pivot, i]]
+        rows[i] /= rows[i, i]
+        others = rows[:, i].copy()
+        others[i] = 0
+        rows -= np.outer(others, rows[i])
+    return rows[:, size:]
+
+
 def fill_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
     """Patterns (items of each size) and how often to use them, so that all items are placed once.
 
@@ -65,36 +95,40 @@ def fill_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> list[tupl
     if not len(sizes):
         return []
     patterns = np.diag(room // sizes).astype(float)
-    inverse, demand = np.diag(1.0 / np.diag(patterns)), counts.astype(float)
-    for turn in range(1, 50 * len(sizes) + 1):
+    # Demands a little apart keep the program from turning in circles where counts are equal.
+    inverse, demand = np.diag(1.0 / np.diag(patterns)), counts * (1 + 1e-5 * np.arange(1, len(sizes) + 1) / len(sizes))
+    least, even, steady = sizes @ demand / room, sizes / room, STEADY
+    for turn in range(1, TURNS * len(sizes) + 1):
         amounts = inverse @ demand
-        prices = inverse.sum(axis=0)
-        worth, pattern = best_pattern(prices, sizes, room)
-        if worth <= 1 + GAP:
+        if amounts.sum() <= least * (1 + GAP):
             break
+        prices = inverse.sum(axis=0)
+        # Prices jump from turn to turn; leaning on those by size finds patterns that stay useful.
+        _, pattern = best_pattern(steady * even + (1 - steady) * prices, sizes, room)
+        if prices @ pattern <= 1 + GAP:
+            if not steady:
+                break
+            steady = steady / 2 if steady > 0.1 else 0
+            continue
         moved = inverse @ pattern
         ratios = np.full(len(sizes), np.inf)
-        np.divide(np.maximum(amounts, 0), moved, out=ratios, where=moved > 1e-9)
+        np.divide(np.maximum(amounts, 0), moved, out=ratios, where=moved > 1e-7)
         out = int(ratios.argmin())
         patterns[:, out] = pattern
         if turn % 50 == 0:
-            inverse = np.linalg.inv(patterns)
+            inverse = inverted(patterns)
         else:
             row = inverse[out] / moved[out]
             inverse -= np.outer(moved, row)
             inverse[out] = row
-    used = np.floor(np.maximum(np.linalg.solve(patterns, demand), 0) + 1e-6).astype(np.int64)
-    plan, left = [], counts.astype(np.int64).copy()
+    used = np.floor(np.maximum(inverted(patterns) @ counts, 0) + 1e-6).astype(np.int64)
+    plan, left = [], counts.astype(np.int64)
     for column, times in zip(patterns.T.round().astype(np.int64), used):
         held = column > 0
         times = min(int(times), int((left[held] // column[held]).min()))
         if times:
             plan.append((column, times))
-            left -= column * times
-    while left.any():
-        pattern = fullest(sizes, left, room)
-        held = pattern > 0
-        times = int((left[held] // pattern[held]).min())
-        plan.append((pattern, times))
-        left -= pattern * times
-    return plan
+            left = left - column * times
+    # Few items of many sizes round down to little: then the fullest patterns alone can be better.
+    plans = [plan + filled_up(sizes, left, room), filled_up(sizes, counts.astype(np.int64), room)]
+    return min(plans, key=lambda found: sum(times for _, times in found))

@@ -1,4 +1,7 @@
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -99,13 +102,50 @@ def test_lengths_that_do_not_fit_together_are_cut(table, tokenizer):
     check_pieces(rows, tokenizer, pieces, 0.01)
 
 
+def test_short_documents_leave_little_padding(table, tokenizer):
+    draw = np.random.default_rng(2)
+    rows = [(i, "word " * int(n), "x", 1) for i, n in enumerate(draw.integers(4, 60, 10_000))]
+    pieces = in_order(pack_documents(table(rows, SCHEMA), tokenizer)).collect()
+    check_pieces(rows, tokenizer, pieces, 0.002)
+    same = [(i, "word " * 8, "x", 1) for i in range(5000)]
+    check_pieces(same, tokenizer, in_order(pack_documents(table(same, SCHEMA), tokenizer)).collect(), 0.002)
+
+
+PACK_AFTER_ALGEBRA = """
+import sys
+import numpy as np
+np.linalg.inv(np.eye(300) + 1)
+from pyspark.sql import SparkSession
+from pitchside.llm.packing import pack_documents
+from pitchside.llm.token_ids import tokenizer_json
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate()
+docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', cast(id % 2900 as int)) AS text")
+print("pieces", pack_documents(docs, tokenizer_json()).count())
+"""
+
+
+def test_packing_works_after_algebra_before_the_session(tmp_path):
+    done = subprocess.run([sys.executable, "-c", PACK_AFTER_ALGEBRA, str(tmp_path)], capture_output=True, text=True, timeout=300, cwd=Path(__file__).parents[2])
+    assert "pieces" in done.stdout, done.stderr[-2000:]
+
+
 def test_patterns_use_every_item_once_and_few_bins():
     draw = np.random.default_rng(5)
     sizes, counts = np.unique(draw.integers(1, 257, 3000), return_counts=True)
     plan = fill_patterns(sizes, counts, 256)
     assert (sum(p * times for p, times in plan) == counts).all()
     assert all(p @ sizes <= 256 for p, _ in plan)
-    assert sum(times for _, times in plan) <= 1.01 * (sizes @ counts) / 256 + 1
+    assert sum(times for _, times in plan) <= 1.005 * least_bins(np.repeat(sizes, counts), 256)
+
+
+def least_bins(items, room):
+    """No packing needs fewer bins: items above half lie apart, and only some of the others fit beside them."""
+    found = 0
+    for small in range(room // 2 + 1):
+        apart, half = (items > room - small).sum(), items[(items <= room - small) & (items > room / 2)]
+        rest = items[(items <= room / 2) & (items >= small)].sum() - (len(half) * room - half.sum())
+        found = max(found, apart + len(half) + max(0, -(-int(rest) // room)))
+    return found
 
 
 def test_query_digests_match_plain_encoding(spark, small_dir, tokenizer):

@@ -10,6 +10,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.llm.centroids import centroid_digest, cluster_vectors
+from pitchside.llm.contamination import contaminated_spans
+from pitchside.llm.divergence import source_divergence
 from pitchside.llm.mixing import mix
 from pitchside.llm.near_documents import near_documents
 from pitchside.llm.ngram_scores import ngram_scores
@@ -22,7 +25,7 @@ from pitchside.llm.top_scores import top_scores
 from pitchside.llm.toxicity import with_toxicity
 from pitchside.llm.vector_links import vector_links
 from pitchside.sources.tables import read_table
-from pitchside.workspace import store_path
+from pitchside.workspace import staged, store_path
 
 #: Letters from which a text counts as long.
 LONG = 4000
@@ -90,6 +93,31 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages(read_table(spark, folder, "documents"))
 
 
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster after three rounds with 16 centroids, and how tight the clusters are."""
+    found, centroids = cluster_vectors(read_table(spark, folder, "embeddings"))
+    found = staged(found)
+    digests = spark.createDataFrame([(i, centroid_digest(c)) for i, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    # One row per centroid.
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    inertia = inertia.crossJoin(F.broadcast(inertia.agg(F.sum("cluster_inertia").alias("inertia"))))
+    return found.join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the ten terms that each favours most."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten or more words of a benchmark item, and of which items."""
+    found = contaminated_spans(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, and whether to reject it."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")

@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps, with the same
 columns; the last returns pieces of sequences. ``folder`` holds the other tables as
-``{name}.parquet``. ``run`` writes each stage's result to the shared checkpoint folder and
+``{name}.parquet``. Documents travel whole beside what a stage adds, so columns of any name
+pass through unchanged. Null and empty texts are neither toxic nor near duplicates of anything,
+and an empty table stays empty in every stage. ``run`` writes each stage's result to the shared checkpoint folder and
 reads it back, so a lost executor costs no earlier stage.
 """
 
@@ -23,23 +25,26 @@ from pitchside.workspace import staged
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier, trained on the labelled ones, rejects."""
-    return with_toxicity(docs, read_table(spark, folder, "labels")).where(~F.col("rejected")).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return with_toxicity(rows, read_table(spark, folder, "labels")).where(~F.col("rejected")).select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one row of each class of near duplicates, also where rows repeat an id or have none."""
-    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()))
-    classes = near_documents(rows, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    rows = staged(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_id")))
+    classes = near_documents(rows.select("row_id", "document.text"), id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
     # The smallest id stays; rows without one come last.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
-    kept = rows.select("row_id", "doc_id").join(classes, "row_id").groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
+    kept = rows.select("row_id", "document.doc_id").join(classes, "row_id").groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("document.*")
 
 
 def without_personal_details(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces personal details by surrogates."""
     replaced = replace_details(docs, surrogate_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return replaced.select(*docs.columns)
 
 
 def in_target_shares(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

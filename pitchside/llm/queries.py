@@ -5,6 +5,7 @@ Each query takes ``(spark, folder)``, where ``folder`` holds the tables as ``{na
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +85,8 @@ def private_details_replaced(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind surrogates: ``spark.pitchside.surrogate.key``, or the name of the application."""
-    return spark.conf.get("spark.pitchside.surrogate.key", None) or spark.conf.get("spark.app.name")
+    """The secret behind surrogates: ``spark.pitchside.surrogate.key``, or a new random one, so nobody can test guesses."""
+    return spark.conf.get("spark.pitchside.surrogate.key", None) or secrets.token_hex(32)
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,3 +36,20 @@ def test_one_row_of_each_class_stays(spark, table):
     rows = [(5, one), (3, one), (3, one), (None, one), (None, other), (None, other), (7, "")]
     kept = corpus_pipeline.without_near_duplicates(spark, table(rows, "doc_id long, text string"), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, other), (3, one), (7, "")]
+
+
+def test_columns_of_any_name_pass_through(spark, table):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = table([(1, text, 7, "x"), (2, text, 8, "y"), (3, None, 9, "z")], "doc_id long, text string, row_id int, component_id string")
+    kept = corpus_pipeline.without_near_duplicates(spark, rows, "")
+    assert kept.columns == rows.columns and sorted((r.doc_id, r.row_id, r.component_id) for r in kept.collect()) == [(1, 7, "x"), (3, 9, "z")]
+    hidden = corpus_pipeline.without_personal_details(spark, kept, "")
+    assert sorted((r.doc_id, r.row_id) for r in hidden.collect()) == [(1, 7), (3, 9)]
+    assert corpus_pipeline.without_near_duplicates(spark, rows.limit(0), "").collect() == []
+
+
+def test_rejected_documents_go_and_labels_stay(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 5)
+    docs = read_table(spark, small_dir, "documents").selectExpr("*", "doc_id AS rejected", "'x' AS toxic_probability")
+    kept = corpus_pipeline.without_toxic(spark, docs, small_dir)
+    assert kept.columns == docs.columns and 0 < kept.count() < docs.count() and kept.where("rejected <> doc_id").isEmpty()

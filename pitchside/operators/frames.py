@@ -44,7 +44,8 @@ def append_suffix(df: DataFrame, columns: Sequence[str], suffix: str) -> DataFra
     return df.withColumnsRenamed({c: f"{c}{suffix}" for c in columns})
 
 
-def _as_date(bound: str | dt.date | None):
+def as_date(bound: str | dt.date | None) -> dt.date | None:
+    """A bound as a date."""
     if bound is None or isinstance(bound, dt.date):
         return bound
     text = str(bound)
@@ -59,9 +60,9 @@ def date_range_filter(df: DataFrame, col: str, start=None, end=None) -> DataFram
     """
     cond = F.col(col).isNotNull()
     if start is not None:
-        cond = cond & (F.col(col) >= F.lit(_as_date(start)))
+        cond = cond & (F.col(col) >= F.lit(as_date(start)))
     if end is not None:
-        cond = cond & (F.col(col) <= F.lit(_as_date(end)))
+        cond = cond & (F.col(col) <= F.lit(as_date(end)))
     return df.where(cond)
 
 

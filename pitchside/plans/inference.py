@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from pitchside.operators import features as feat
 from pitchside.operators import stats
-from pitchside.operators.missing import complete_rows
+from pitchside.operators.missing import complete_rows, incomplete_rows
 from pitchside.plans.build import feature_rows, run_key
 from pitchside.plans.leagues import paired_league_factors
 from pitchside.plans.sqlgen import SQL_FEATURE_ROWS, SQL_MOOD_ROWS
@@ -167,14 +167,9 @@ def select_features(spark: SparkSession, folder: str, threshold: float = 0.9) ->
     checkpoint_dir(spark)
     rows = feature_rows(spark, folder).where(F.col("split").isin("train", "valid")).cache()
     cols = ["target", *FEATURES]
-    complete = F.lit(True)
-    for c in cols:
-        complete = complete & F.col(c).isNotNull()
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(complete).alias("complete"), F.count_if(~complete).alias("incomplete")
-    ).first()
-    if counts["complete"] + counts["incomplete"] != counts["all"]:
-        raise AssertionError(f"complete ({counts['complete']}) + incomplete ({counts['incomplete']}) != rows ({counts['all']})")
+    kept, dropped = complete_rows(rows, cols).count(), incomplete_rows(rows, cols).count()
+    if kept + dropped != rows.count():
+        raise AssertionError(f"complete ({kept}) + incomplete ({dropped}) != rows ({rows.count()})")
     # Several aggregates read these rows: checkpoint them once (short plans, and a
     # lost executor re-reads the checkpoint instead of rebuilding the features).
     used = complete_rows(rows, cols).checkpoint(eager=True)

@@ -13,10 +13,14 @@ from pyspark.sql import types as T
 
 from pitchside.functions import parse_cup_flag, parse_history_flag
 from pitchside.schema import match_schema
+from pitchside.workspace import staged
 
+#: Holds a line that can't be read, while rows are sorted out.
+BROKEN = "_broken_line"
 
 # Names in the feed may carry trailing spaces that tell leagues apart; keep them.
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Null is written as a mark of its own, so that empty text stays empty text; an unquoted empty field also reads as null.
+_KEEP_VALUES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N", "escape": '"'}
 
 
 def declared_types(with_target: bool = True) -> dict[str, T.DataType]:
@@ -38,7 +42,7 @@ def typed_csv_scan(spark: SparkSession, path: str, types: dict[str, T.DataType]
     """Reads a CSV with a header, typing each column from ``types``."""
     cols = header_columns(spark, path, sep)
     schema = build_schema(types or declared_types(True), cols)
-    reader = spark.read.schema(schema).options(header=True, sep=sep, dateFormat="yyyy-MM-dd", **_KEEP_SPACES)
+    reader = spark.read.schema(schema).options(header=True, sep=sep, dateFormat="yyyy-MM-dd", **_KEEP_VALUES)
     return reader.csv(path)
 
 
@@ -54,7 +58,20 @@ def match_ingest(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
     """Overwrites a CSV folder, with a header. Partitions are kept: one file per task."""
-    df.write.mode("overwrite").options(header=True, sep=sep, dateFormat="yyyy-MM-dd", **_KEEP_SPACES).csv(path)
+    df.write.mode("overwrite").options(header=True, sep=sep, dateFormat="yyyy-MM-dd", **_KEEP_VALUES).csv(path)
+
+
+def sorted_out(spark: SparkSession, path: str, types: dict[str, T.DataType] | None = None, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the CSV at ``path``, and the lines (``value``) that are no such rows.
+
+    A line is broken when it has too few or too many fields or a value that does not fit its column.
+    """
+    cols = header_columns(spark, path, sep)
+    schema = build_schema(types or declared_types(True), cols).add(BROKEN, T.StringType())
+    options = dict(header=True, sep=sep, dateFormat="yyyy-MM-dd", mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN, **_KEEP_VALUES)
+    # Written once whole: a reader that needs only some columns does not look at the others' values.
+    rows = staged(spark.read.schema(schema).options(**options).csv(path))
+    return rows.where(F.col(BROKEN).isNull()).drop(BROKEN), rows.where(F.col(BROKEN).isNotNull()).select(F.col(BROKEN).alias("value"))
 
 
 def scores_ingest(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

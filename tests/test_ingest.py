@@ -2,8 +2,20 @@
 
 import datetime as dt
 
-from pitchside.plans.ingest import typed_match_ingest, typed_matches
+from pyspark.sql import types as T
+
+from pitchside.plans.ingest import (
+    CSV_ROUNDTRIP_SQL,
+    DATE_RANGE_FILTER_SQL,
+    csv_roundtrip,
+    date_range_filter,
+    faulty_records,
+    typed_match_ingest,
+    typed_matches,
+)
+from pitchside.sources.csv_io import sorted_out
 from pitchside.sources.tables import read_table
+from tests.conftest import assert_same_as_sql
 
 
 def ingest(spark, headers, lines):
@@ -43,3 +55,35 @@ def test_every_record_of_the_feed_gives_one_row(spark, small_dir):
     assert got.count() == read_table(spark, small_dir, "feed_lines").count()
     assert got.where("id is null").count() == 0
     assert got.where("match_date is not null").count() > 0.9 * got.count()
+
+
+def test_faulty_records_are_listed_with_their_faults(spark):
+    header = "id,match_date,home_team_name,home_team_history_rating_1," + ",".join(f"extra{i}" for i in range(300)) + ",target"
+    full = "," * 300
+    files = spark.createDataFrame([(0, header), (1, "id,match_date,target")], "file_id long, header string")
+    lines = [(0, 0, f'1,2020-01-02,"Reds, ""North""",6.5{full},home'), (1, 0, f"2,unknown,Blues,n/a{full},draw"), (2, 1, "3,2020-01-02"), (3, 1, "4,,"), (4, 1, "5,?")]
+    lines = spark.createDataFrame(lines, "line_id long, file_id long, line string")
+    got = {r.line_id: (r.missing, list(r.misfits)) for r in faulty_records(files, lines).collect()}
+    assert got == {1: (0, ["match_date", "home_team_history_rating_1"]), 2: (1, []), 4: (1, ["match_date"])}
+    # The last of more than 300 columns is read too.
+    assert {r.line_id: r.target for r in typed_matches(files, lines).collect()} == {0: "home", 1: "draw", 2: None, 3: None, 4: None}
+
+
+def test_matches_survive_the_way_through_csv(spark, small_dir):
+    assert_same_as_sql(csv_roundtrip(spark, small_dir), CSV_ROUNDTRIP_SQL, small_dir)
+
+
+def test_broken_lines_are_set_apart(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('id,n,name\n1,2,"a, b"\n2,many,c\n3\n4,,""\n')
+    good, broken = sorted_out(spark, str(tmp_path / "x.csv"), {"id": T.StringType(), "n": T.IntegerType(), "name": T.StringType()})
+    assert sorted(map(tuple, good.collect())) == [("1", 2, "a, b"), ("4", None, "")]
+    assert sorted(r.value for r in broken.collect()) == ["2,many,c", "3"]
+
+
+def test_only_months_inside_the_bounds_are_read(spark, small_dir):
+    found = date_range_filter(spark, small_dir)
+    assert_same_as_sql(found, DATE_RANGE_FILTER_SQL, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    everything = date_range_filter(spark, small_dir, None, None)
+    assert everything.where("match_date is null").isEmpty() and everything.count() > found.count() > 0

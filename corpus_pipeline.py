@@ -25,8 +25,9 @@ from pitchside.workspace import staged
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier, trained on the labelled ones, rejects."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    return with_toxicity(rows, read_table(spark, folder, "labels")).where(~F.col("rejected")).select("document.*")
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    kept = with_toxicity(rows, read_table(spark, folder, "labels")).where(~F.col("rejected"))
+    return kept.select("text", "others.*").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

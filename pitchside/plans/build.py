@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import features as feat
+from pitchside.operators.missing import complete_rows
 from pitchside.operators.model_stages import load_in_new_session
+from pitchside.operators.neighbours import fill_from_neighbours
 from pitchside.operators.profile import describe_columns, histogram, null_profile
 from pitchside.operators.stages import (
     CupFlagTransformer,
@@ -26,7 +28,7 @@ from pitchside.plans import matches as pm
 from pitchside.schema import FEATURE_IDENTITY, FEATURES, TRAINING_FEATURES
 from pitchside.sources.tables import distinct_by_id, read_match_history, read_match_upcoming
 from pitchside.plans.sqlgen import SQL_FEATURE_ROWS, SQL_NULL_FEATURES, SQL_SPLIT, sql_ratio_half_up
-from pitchside.workspace import store_path
+from pitchside.workspace import staged, store_path
 
 # Source columns that the feature build reads.
 BUILD_INPUTS = [
@@ -328,3 +330,10 @@ SELECT id, COALESCE(home_mood_diff, a), COALESCE(home_history_mood_mean, b), COA
        COALESCE(draw_factor, g)
 FROM r CROSS JOIN m WHERE split = 'test'
 """
+
+
+def impute_similar_matches(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Upcoming matches with each null training feature filled from the ``k`` most similar finished matches."""
+    rows = staged(feature_rows(spark, folder).select("id", "split", *TRAINING_FEATURES))
+    donors = complete_rows(rows.where(F.col("split") != "test"), TRAINING_FEATURES)
+    return fill_from_neighbours(donors, rows.where(F.col("split") == "test"), TRAINING_FEATURES, k)

@@ -21,7 +21,8 @@ def rebuild_team_history(spark: SparkSession, folder: str, slots: int = HISTORY_
     neither get rows nor fill slots, and one that names a team on both sides counts once, as home.
 
     Each team's matches are numbered in order of date, so a slot is found by its number in a plain
-    join and no task gathers a team's whole record.
+    join and no task gathers a team's whole record. All joins are between tables that grow with the
+    matches, so none is broadcast: compressed files look far smaller than the rows they hold.
     """
     dated = lambda rows, dataset: rows.where("match_date IS NOT NULL").withColumn("dataset", F.lit(dataset))
     matches = dated(finished_matches(spark, folder, COLUMNS), "history").unionByName(dated(upcoming_matches(spark, folder, COLUMNS), "upcoming"))
@@ -36,14 +37,14 @@ def rebuild_team_history(spark: SparkSession, folder: str, slots: int = HISTORY_
     days = sides.groupBy("team", "match_date").agg(F.count_if(plays).alias("played"))
     earlier = Window.partitionBy("team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("team", "match_date", F.coalesce(F.sum("played").over(earlier), F.lit(0)).alias("before"))
-    numbered = sides.join(days, ["team", "match_date"])
+    numbered = sides.join(days.hint("merge"), ["team", "match_date"])
 
     of_day = Window.partitionBy("team", "match_date").orderBy("id")
     is_home = F.col("side") == "home"
     goals = [F.col("score.home_goals"), F.col("score.away_goals")]
     scores = distinct_by_id(read_match_scores(spark, folder), ["score"]).select("id", parse_score("score").alias("score"))
     played = (
-        numbered.where(plays).withColumn("number", F.col("before") + F.row_number().over(of_day)).join(scores, "id", "left")
+        numbered.where(plays).withColumn("number", F.col("before") + F.row_number().over(of_day)).join(scores.hint("merge"), "id", "left")
         .select(
             "team", "number", "match_date", is_home.cast("float").alias("is_play_home"), parse_cup_flag("is_cup").cast("float").alias("is_cup"),
             F.when(is_home, goals[0]).otherwise(goals[1]).cast("float").alias("goal"),
@@ -52,7 +53,7 @@ def rebuild_team_history(spark: SparkSession, folder: str, slots: int = HISTORY_
     filled = F.sequence(F.lit(1), F.least(F.col("before"), F.lit(slots)).cast("int"))
     wanted = numbered.where("before > 0").select("dataset", "id", "side", "team", "before", F.explode(filled).alias("slot"))
     wanted = wanted.withColumn("number", F.col("before") - F.col("slot") + 1).drop("before")
-    return wanted.join(played, ["team", "number"]).drop("team", "number")
+    return wanted.join(played.hint("merge"), ["team", "number"]).drop("team", "number")
 
 
 REBUILD_TEAM_HISTORY_SQL = f"""

@@ -14,6 +14,12 @@ def test_rebuilt_history_matches_sql(spark, small_dir, odd_dir):
         assert_same_as_sql(rebuild_team_history(spark, folder), REBUILD_TEAM_HISTORY_SQL, folder)
 
 
+def test_history_is_joined_without_broadcasts(spark, small_dir, capsys):
+    rebuild_team_history(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def write_matches(spark, folder, finished, upcoming):
     """Made-up matches of (id, home, away, day of January, ...)."""
     for name, rows, target in (("match_history", finished, True), ("match_upcoming", upcoming, False)):

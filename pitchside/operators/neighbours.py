@@ -15,6 +15,8 @@ from pitchside.workspace import staged
 SAMPLE, CELLS = 100_000, 4096
 #: Complete rows in a cell where there are few, and rows to fill that meet a cell in one task.
 CELL_ROWS, BLOCK_ROWS = 64, 4096
+#: Differences that a task works out at once.
+TASK_VALUES = 1 << 20
 #: Distances count as equal where they agree to this many decimals.
 DIGITS = 9
 
@@ -38,16 +40,22 @@ def cells_of(rows: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> n
     return at
 
 
-def near_cells(row: np.ndarray, low: np.ndarray, high: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
+def near_cells(row: np.ndarray, low: np.ndarray, high: np.ndarray, held: np.ndarray, k: int, sample: np.ndarray) -> np.ndarray:
     """Which boxes may hold one of the ``k`` rows nearest to ``row``, whose missing values are NaN.
 
-    Boxes that hold ``k`` rows between them bound the distance of the k-th; boxes wholly beyond it are out.
+    The k-th is no farther than the k-th of a ``sample`` of the rows (a row per column), nor than the
+    far ends of boxes that hold ``k`` rows between them; boxes wholly beyond that are out.
     """
     least = np.nansum(np.maximum(np.maximum(low - row, row - high), 0) ** 2, axis=1)
     most = np.nansum(np.maximum(np.abs(row - low), np.abs(row - high)) ** 2, axis=1)
     order = np.argsort(most)
-    reach = min(int(np.searchsorted(np.cumsum(held[order]), k)), len(order) - 1)
-    return np.flatnonzero(np.sqrt(least) <= np.sqrt(most[order[reach]]) + 2 * 10.0**-DIGITS)
+    reach = most[order[min(int(np.searchsorted(np.cumsum(held[order]), k)), len(order) - 1)]]
+    if sample.shape[1] >= k:
+        far = np.zeros(sample.shape[1])
+        for i in np.flatnonzero(~np.isnan(row)):
+            far += (sample[i] - row[i]) ** 2
+        reach = min(reach, np.partition(far, k - 1)[k - 1])
+    return np.flatnonzero(np.sqrt(least) <= np.sqrt(reach) + 2 * 10.0**-DIGITS)
 
 
 def fill_from_neighbours(complete: DataFrame, target: DataFrame, cols: Sequence[str], k: int = 10, id_col: str = "id") -> DataFrame:
@@ -76,7 +84,8 @@ def fill_from_neighbours(complete: DataFrame, target: DataFrame, cols: Sequence[
 
     scaled = lambda column: np.array(column.tolist(), float).reshape(-1, size) * scale
     sample = donors.sample(min(1.0, SAMPLE / count), seed=7).select("x").toPandas()
-    levels = cut_points(scaled(sample["x"]), int(np.log2(min(CELLS, max(1, count // CELL_ROWS)))))
+    sample = scaled(sample["x"])
+    levels = cut_points(sample, int(np.log2(min(CELLS, max(1, count // CELL_ROWS)))))
     cell = F.pandas_udf(lambda x: pd.Series(cells_of(scaled(x), levels)), "long")
     donors = staged(donors.withColumn("cell", cell("x")))
     bounds = [f(F.get("x", F.lit(i))).alias(f"{n}{i}") for n, f in (("low", F.min), ("high", F.max)) for i in range(size)]
@@ -85,24 +94,35 @@ def fill_from_neighbours(complete: DataFrame, target: DataFrame, cols: Sequence[
     low, high = (boxes[[f"{n}{i}" for i in range(size)]].to_numpy(float) * scale for n in ("low", "high"))
     names, held = boxes["cell"].to_numpy(), boxes["held"].to_numpy()
 
-    near = F.pandas_udf(lambda x: pd.Series([names[near_cells(row, low, high, held, k)] for row in scaled(x)]), "array<long>")
-    gaps = rows.where(n_null > 0)
+    sample = np.ascontiguousarray(sample.T)
+    near = F.pandas_udf(lambda x: pd.Series([names[near_cells(row, low, high, held, k, sample)] for row in scaled(x)]), "array<long>")
+    # Equal rows have the same neighbours, so each is looked up once.
+    gaps = staged(rows.where(n_null > 0).select("x").distinct().withColumn("id", F.monotonically_increasing_id().cast("string")))
     block = F.pmod(F.xxhash64("id"), F.lit(gaps.count() // BLOCK_ROWS + 1))
     asked = staged(gaps.withColumn("block", block).withColumn("cell", F.explode(near("x"))))
     blocks = asked.select("cell", "block").distinct().toDF("cell", "block")
 
     def nearest(ask: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        theirs, last, found = scaled(held["x"]), min(k, len(held)) - 1, []
-        for name, row in zip(ask["id"], scaled(ask["x"])):
-            far = np.sqrt(np.nansum((theirs - row) ** 2, axis=1)).round(DIGITS)
-            close = np.flatnonzero(far <= np.partition(far, last)[last])
-            found.append(held.iloc[close][["id", "x"]].assign(row=name, far=far[close]).sort_values(["far", "id"]).head(k))
-        return pd.concat(found)[["row", "far", "id", "x"]]
+        # In order of ids, so that a stable sort by distance leaves equal distances in that order.
+        held = held.sort_values("id")
+        theirs, asked, last = scaled(held["x"]), scaled(ask["x"]), min(k, len(held)) - 1
+        known, at, gap = ~np.isnan(asked), [], []
+        asked = np.where(known, asked, 0.0)
+        step = max(1, TASK_VALUES // theirs.size)
+        for start in range(0, len(asked), step):
+            part = slice(start, start + step)
+            far = np.sqrt((((theirs - asked[part, None]) * known[part, None]) ** 2).sum(axis=2)).round(DIGITS)
+            for row, reach in zip(far, np.partition(far, last, axis=1)[:, last]):
+                close = np.flatnonzero(row <= reach)
+                at.append(close[row[close].argsort(kind="stable")][: last + 1])
+                gap.append(row[at[-1]])
+        found = held[["id", "x"]].iloc[np.concatenate(at)]
+        return pd.DataFrame({"row": np.repeat(ask["id"].to_numpy(), last + 1), "far": np.concatenate(gap), "id": found["id"].to_numpy(), "x": found["x"].to_numpy()})
 
     meeting = donors.join(blocks, "cell").groupBy("cell", "block")
     pairs = asked.groupBy("cell", "block").cogroup(meeting).applyInPandas(nearest, "row string, far double, id string, x array<double>")
     ranked = pairs.withColumn("place", F.row_number().over(Window.partitionBy("row").orderBy("far", "id"))).where(F.col("place") <= k)
     means = ranked.groupBy(F.col("row").alias("id")).agg(F.array(*[F.avg(F.get("x", F.lit(i))) for i in range(size)]).alias("mean"))
-    filled = rows.join(means, "id", "left")
+    filled = rows.join(gaps.join(means, "id").drop("id"), "x", "left")
     return filled.select(
         F.col("id").alias(id_col), *[F.coalesce(F.get("x", F.lit(i)), F.get("mean", F.lit(i))).alias(c) for i, c in enumerate(cols)], n_null.alias("n_filled"))

@@ -46,6 +46,13 @@ def test_neighbours_are_those_of_a_full_comparison(spark, monkeypatch, step):
     assert got["none"].n_filled == 4 and got["far"].n_filled == 1
 
 
+def test_a_sample_of_rows_rules_out_boxes():
+    low, high, held = np.array([[0.0, 0.0], [1.5, 0.0]]), np.array([[1.0, 9.0], [2.5, 9.0]]), np.array([5, 5])
+    near = lambda sample: neighbours.near_cells(np.array([1.0, 1.0]), low, high, held, 2, np.array(sample).T).tolist()
+    assert near([[0.9, 1.0], [1.0, 1.1]]) == [0]
+    assert near([[0.9, 1.0], [1.0, 1.6]]) == near([[0.9, 1.0]]) == [0, 1]
+
+
 def test_without_complete_rows_nulls_stay(spark):
     schema = "id string, a double, b double"
     got = fill_from_neighbours(spark.createDataFrame([], schema), spark.createDataFrame([("1", None, 2.0)], schema), ["a", "b"]).collect()

@@ -49,8 +49,7 @@ class OutcomeModel:
         ready = rows.select(M.label_index().cast("int").alias("label"), F.lit(0).alias("fold"), seeded_hash("id", M.SEED).alias("draw"), *names)
         grown = Ensembles(ready, [Fit(tree_budget(dict(params), len(names)), tuple(range(len(names))))], names)
         try:
-            for _ in range(int(params["n_estimators"])):
-                grown.grow()
+            grown.grow(int(params["n_estimators"]))
             return cls(family, names, medians, grown.model(0, len(grown.rounds)))
         finally:
             grown.close()

@@ -113,6 +113,23 @@ def test_divergence_equals_plain_counting(table, monkeypatch, limits):
     assert sorted(map(tuple, got)) == plain_divergence(docs, 4, 3)
 
 
+def test_distances_add_up_where_blocks_list_sources_in_another_order(spark, table, monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 3)
+    letters = str.maketrans("0123456", "abcdefg")
+    docs = [(i, t.translate(letters), "en", f"s{i % 7}", 1, "x") for i, t in enumerate(sentences(90, words=12))]
+    # Large tables are joined and dealt like this.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = source_divergence(table(docs, DOCS), least_docs=4, top=3).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, got)) == plain_divergence(docs, 4, 3)
+
+
 def test_divergence_of_no_documents(table):
     assert source_divergence(table([], DOCS)).collect() == []
 
